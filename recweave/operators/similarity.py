@@ -32,7 +32,7 @@ def unit_or_null(col: str, width: int) -> F.Column:
     return F.when(ok, F.transform(v, lambda x: x.cast("double") / n))
 
 
-def _block_top_k(k: int, drop_self: bool):
+def _block_top_k(k: int, drop_self: bool, per_probe_k: bool = False):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         probes = pdf[pdf["_side"] == 0]
         cands = pdf[pdf["_side"] == 1]
@@ -48,9 +48,10 @@ def _block_top_k(k: int, drop_self: bool):
         if drop_self:
             S[pids[:, None] == cids[None, :]] = -np.inf
         out_p, out_c, out_s = [], [], []
-        kk = min(k, S.shape[1])
+        ks = probes["_k"].to_numpy() if per_probe_k else None
         for i in range(S.shape[0]):
             row = S[i]
+            kk = min(int(ks[i]) if per_probe_k else k, S.shape[1])
             if kk < row.size:
                 thr = np.partition(row, row.size - kk)[row.size - kk]
                 idx = np.nonzero(row >= thr)[0]
@@ -68,7 +69,13 @@ def _block_top_k(k: int, drop_self: bool):
 
 
 def blocked_top_k(
-    probes: DataFrame, cands: DataFrame, k: int, drop_self: bool = False, key: str | None = None, block: int = BLOCK
+    probes: DataFrame,
+    cands: DataFrame,
+    k: int,
+    drop_self: bool = False,
+    key: str | None = None,
+    block: int = BLOCK,
+    k_col: str | None = None,
 ) -> DataFrame:
     """``(pid, cid, score, rank)``: each probe's k highest inner products, ties by candidate id.
 
@@ -76,11 +83,14 @@ def blocked_top_k(
     ``array<double>`` of one width. With ``key``, a probe only meets the
     candidates sharing its key value (an inverted-file cell); otherwise every
     candidate. Groups are sized from per-key counts so that a crowded key is
-    split into several blocks on each side.
+    split into several blocks on each side. With ``k_col``, each probe keeps
+    its own number of results (at most that column's value), and the final
+    cut is left to the caller.
     """
     kcol = F.col(key) if key else F.lit(0)
-    p = probes.select(F.col("pid").alias("id"), "vec", kcol.alias("_key"))
-    c = cands.select(F.col("cid").alias("id"), "vec", kcol.alias("_key"))
+    pk = F.col(k_col).cast("int") if k_col else F.lit(k)
+    p = probes.select(F.col("pid").alias("id"), "vec", kcol.alias("_key"), pk.alias("_k"))
+    c = cands.select(F.col("cid").alias("id"), "vec", kcol.alias("_key"), F.lit(0).alias("_k"))
     pn = p.groupBy("_key").agg(F.count(F.lit(1)).alias("_np"))
     cn = c.groupBy("_key").agg(F.count(F.lit(1)).alias("_nc"))
     sizes = pn.join(cn, "_key").select(
@@ -90,18 +100,21 @@ def blocked_top_k(
     )
     sizes = F.broadcast(sizes) if key is None else sizes
     left = p.join(sizes, "_key").select(
-        F.lit(0).alias("_side"), "id", "vec", "_key",
+        F.lit(0).alias("_side"), "id", "vec", "_key", "_k",
         F.pmod(F.xxhash64("id"), F.col("_bp")).cast("int").alias("_i"),
         F.explode(F.sequence(F.lit(0), F.col("_bc") - 1)).alias("_j"),
     )
     right = c.join(sizes, "_key").select(
-        F.lit(1).alias("_side"), "id", "vec", "_key",
+        F.lit(1).alias("_side"), "id", "vec", "_key", "_k",
         F.explode(F.sequence(F.lit(0), F.col("_bp") - 1)).alias("_i"),
         F.pmod(F.xxhash64("id"), F.col("_bc")).cast("int").alias("_j"),
     )
-    partial = left.unionByName(right).groupBy("_key", "_i", "_j").applyInPandas(_block_top_k(k, drop_self), TOPK_SCHEMA)
+    partial = left.unionByName(right).groupBy("_key", "_i", "_j").applyInPandas(
+        _block_top_k(k, drop_self, k_col is not None), TOPK_SCHEMA
+    )
     w = Window.partitionBy("pid").orderBy(F.col("score").desc(), F.col("cid").asc())
-    return partial.dropDuplicates(["pid", "cid"]).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = partial.dropDuplicates(["pid", "cid"]).withColumn("rank", F.row_number().over(w))
+    return ranked if k_col else ranked.where(F.col("rank") <= k)
 
 
 def usable_text_vectors(assets: DataFrame, width: int = 384) -> DataFrame:
