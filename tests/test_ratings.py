@@ -25,3 +25,39 @@ def test_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_matches(job(spark, odd), odd, sql, allow_empty=True)
+
+
+def _u(*keys):
+    import hashlib
+
+    text = ":".join(str(k) for k in keys)
+    return int(hashlib.md5(text.encode()).hexdigest()[:13], 16) / 2**52
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf0001", "odd"])
+def test_negative_samples_match_brute_force(spark, request, folder_fixture):
+    import pyarrow.parquet as pq
+
+    folder = request.getfixturevalue(folder_fixture)
+    ratings = pq.read_table(f"{folder}/ratings.parquet", columns=["user_id", "movie_id"]).to_pylist()
+    films = sorted({r["movie_id"] for r in pq.read_table(f"{folder}/movies.parquet", columns=["movie_id"]).to_pylist()})
+    known = set(films)
+    rated = {}
+    for r in ratings:
+        if r["movie_id"] in known:
+            rated.setdefault(r["user_id"], set()).add(r["movie_id"])
+    expected = set()
+    for user, items in rated.items():
+        if len(items) >= len(films):
+            continue
+        for item in items:
+            for j in (1, 2, 3):
+                a = 0
+                while True:
+                    cand = films[int(_u(42, user, item, j, a) * len(films))]
+                    if cand not in items:
+                        expected.add((user, item, j, cand))
+                        break
+                    a += 1
+    got = {(r.user_id, r.movie_id, r.neg_index, r.neg_movie_id) for r in R.negative_samples(spark, folder).collect()}
+    assert got == expected
