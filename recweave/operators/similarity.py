@@ -16,7 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recweave.functions.vectors import l2_norm
 
 # Rows per block of the blocked matrix product.
 BLOCK = 1024
@@ -27,9 +26,24 @@ TOPK_SCHEMA = "pid string, cid string, score double"
 def unit_or_null(col: str, width: int) -> F.Column:
     """The vector scaled to unit length in double when it has ``width`` values and is not all zeros."""
     v = F.col(col)
-    n = l2_norm(v)
-    ok = v.isNotNull() & (F.size(v) == width) & (n > 0)
-    return F.when(ok, F.transform(v, lambda x: x.cast("double") / n))
+    ok = v.isNotNull() & (F.size(v) == width) & F.exists(v, lambda x: x != 0)
+    return F.when(ok, scaled_to_unit(v))
+
+
+def scaled_to_unit(v: F.Column) -> F.Column:
+    """``v / |v|`` in double with the length computed once per row.
+
+    The squared length is the accumulator of ``aggregate`` and the scaling
+    runs in its finish step, where the length is a bound value; an outer
+    length expression inside ``transform`` would be re-evaluated for every
+    element.
+    """
+    return F.aggregate(
+        v,
+        F.lit(0.0).cast("double"),
+        lambda acc, x: acc + x.cast("double") * x.cast("double"),
+        lambda acc: F.transform(v, lambda x: x.cast("double") / F.sqrt(acc)),
+    )
 
 
 def _block_top_k(k: int, drop_self: bool, per_probe_k: bool = False):
