@@ -31,15 +31,33 @@ def with_positions(si: DataFrame, col: str = "position") -> DataFrame:
     return si.withColumn(col, F.row_number().over(w))
 
 
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``limit`` rows.
+# Above this estimated size a side is joined by shuffle as well (vectors make rows wide).
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
-    The count is one cheap action over an already-projected dimension; beyond
-    the limit the caller's join falls back to a shuffle join.
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df``'s optimised plan, in bytes."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 0
+
+
+def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only if it has at most ``limit`` rows and an estimated size of at most ``max_bytes``.
+
+    The count is one cheap action over an already-projected dimension, and
+    the byte estimate (scaled from the file sizes of the columns read) keeps
+    wide rows such as vectors from being broadcast just because they are
+    few; beyond either limit the caller's join falls back to a shuffle join.
     """
-    if df.count() <= limit:
-        return F.broadcast(df)
-    return df
+    n = df.count()
+    if n > limit:
+        return df
+    est = estimated_bytes(df)
+    if est and est > max_bytes:
+        return df
+    return F.broadcast(df)
 
 
 def scalar(df: DataFrame, col: str):
