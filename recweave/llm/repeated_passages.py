@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from recweave.llm.induced_sort import repeated_strings, smallest_positions
 from recweave.llm.text import read_documents
 
-# Different passages that a task holds at once, and most occurrences of a name that are sorted together.
+# Different passages that a task holds at once, and most texts with a name that are sorted together.
 HELD_ROWS = 60_000
 HOT_ROWS = 60_000
 PASSAGE = {
@@ -23,7 +23,7 @@ PASSAGE = {
 
 
 def _sampled(texts: DataFrame, width: int) -> DataFrame:
-    """Name of each sampled position, and its place packed into one number."""
+    """Name of each sampled position, its place packed into one number, and if the text has the name anew."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -31,17 +31,20 @@ def _sampled(texts: DataFrame, width: int) -> DataFrame:
             owner = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
             name, at, first, count = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found, strict=True))
             place = first << 16 | (at - first) << 8 | (count - 1)
+            fresh = np.zeros(len(name), np.int32)
+            fresh[np.unique(np.stack([owner.to_numpy(), name]), axis=1, return_index=True)[1]] = 1
             keys = [batch.column(k).take(owner) for k in ("key1", "key2")]
-            yield pa.RecordBatch.from_arrays([*keys, pa.array(name), pa.array(place)], ["key1", "key2", "name", "place"])
+            columns = [*keys, pa.array(name), pa.array(place), pa.array(fresh)]
+            yield pa.RecordBatch.from_arrays(columns, ["key1", "key2", "name", "place", "fresh"])
 
-    return texts.mapInArrow(sample, "key1 long, key2 int, name long, place long")
+    return texts.mapInArrow(sample, "key1 long, key2 int, name long, place long, fresh int")
 
 
 def _passages(texts: DataFrame, width: int) -> DataFrame:
     """Each different passage at the ``places`` of ``texts``, once per task, with its owners.
 
-    Passages of one name go to one shard. A name with over ``HOT_ROWS`` occurrences is cut into
-    its single strings instead, each named by its own content: equal strings still meet, and the
+    Passages of one name go to one shard. A name that over ``HOT_ROWS`` texts have is cut into its
+    single strings instead, each named by its own content: equal strings still meet, and the
     name's rows spread over all shards.
     """
 
@@ -75,6 +78,20 @@ def _passages(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(cut, kinds)
 
 
+def _united(key1: np.ndarray, key2: np.ndarray, begin: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+    """Ranges that follow or overlap their forerunner in the same text, put together.
+
+    A range that only touches one further back may stay apart, which changes no union.
+    """
+    order = np.lexsort((end, begin, key2, key1))
+    key1, key2, begin, end = (c[order] for c in (key1, key2, begin, end))
+    apart = np.ones(len(order), bool)
+    apart[1:] = (key1[1:] != key1[:-1]) | (key2[1:] != key2[:-1]) | (begin[1:] > end[:-1])
+    first = np.flatnonzero(apart)
+    longest = np.maximum.reduceat(end, first) if len(first) else end
+    return [key1[first], key2[first], begin[first], longest]
+
+
 def _repeated_spans(passages: DataFrame, width: int) -> DataFrame:
     """Byte ranges of each owner that are covered by repeated strings."""
 
@@ -90,10 +107,9 @@ def _repeated_spans(passages: DataFrame, width: int) -> DataFrame:
         times = held[row]
         offset = owners[0].offsets.to_numpy() - owners[0].offsets[0].as_py()
         at = np.repeat(offset[row] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        key1, key2, start = (o.flatten().take(pa.array(at)) for o in owners)
-        start = start.to_numpy()
+        key1, key2, start = (o.flatten().to_numpy()[at] for o in owners)
         begin, end = start + np.repeat(first, times), start + np.repeat(last, times) + width - 1
-        return pa.RecordBatch.from_arrays([key1, key2, pa.array(begin), pa.array(end)], ["key1", "key2", "begin", "end"])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in _united(key1, key2, begin, end)], ["key1", "key2", "begin", "end"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -144,8 +160,13 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200, id_col: str
         F.xxhash64(id_col, body).alias("key1"),
         F.hash(id_col, body).alias("key2"),
     )
-    sampled = _sampled(texts.select("key1", "key2", "body"), min_bytes).repartition("name")
-    often = sampled.groupBy("name").count().where("count > 1").select("name", (F.col("count") > HOT_ROWS).alias("hot"))
+    sampled = _sampled(texts.select("key1", "key2", "body"), min_bytes)
+    often = (
+        sampled.groupBy("name")
+        .agg(F.count("*").alias("places"), F.sum("fresh").alias("texts"))
+        .where("places > 1")
+        .select("name", (F.col("texts") > HOT_ROWS).alias("hot"))
+    )
     places = (
         sampled.join(often, "name")
         .groupBy("key1", "key2")
