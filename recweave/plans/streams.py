@@ -27,9 +27,8 @@ SELECT DISTINCT ON (interaction_id) *, to_timestamp(event_time) AS event_ts FROM
 def sliding_trend_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Item counts over sliding seven-day windows advancing one day, from the streamed log."""
     base = run_folder(spark, "sliding_trends", out)
-    J.sliding_trend_counts(J.table_stream(spark, folder, "interactions"), f"{base}/counts", f"{base}/_checkpoint")
-    snap = J.latest_snapshot(spark, f"{base}/counts")
-    return spark.read.parquet(snap)
+    J.sliding_trend_counts(J.table_stream(spark, folder, "interactions"), f"{base}/trends", f"{base}/_checkpoint")
+    return spark.read.parquet(J.latest_snapshot(spark, f"{base}/trends/counts"))
 
 
 SLIDING_TREND_COUNTS_SQL = """

@@ -10,13 +10,12 @@ rewrites with identical content.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recweave.operators import graph as G
 from recweave.sources.schemas import schema_of
+from recweave.sources.tables import path_exists
 
 # Events arriving up to this long after newer ones are still accepted.
 LATENESS = "3 days"
@@ -28,7 +27,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | N
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     folder = folder.rstrip("/")
-    if os.path.isdir(f"{folder}/{name}"):
+    if path_exists(spark, f"{folder}/{name}"):
         return reader.parquet(f"{folder}/{name}")
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
@@ -65,33 +64,45 @@ def ingest_interactions(stream: DataFrame, table: str, quarantine: str, checkpoi
     _run(q2)
 
 
-def sliding_trend_counts(stream: DataFrame, out: str, checkpoint: str, length: str = "7 days", slide: str = "1 day") -> None:
-    """Per-item counts over sliding windows, written as a full snapshot after every trigger.
+def sliding_trend_counts(stream: DataFrame, out: str, checkpoint: str, days: int = 7) -> None:
+    """Per-item counts over windows of ``days`` days that start at every UTC midnight.
 
-    Windows are half-open and start at multiples of ``slide`` since the
-    epoch. Complete output mode keeps open windows in the result, so the
-    final snapshot equals the batch count, late events included.
+    Copies of an event are identical, so they share a day: a batch keeps the
+    events whose id is not stored for that day yet, however late they come,
+    and adds its counts per day and item. ``counts/batch=b`` holds the windows
+    after batch ``b``, each the sum of its days. A replayed batch reads only
+    the batches before it and writes the same folders again.
     """
-    events = (
-        stream.where(F.col("event_time").isNotNull())
-        .withColumn("event_ts", F.timestamp_seconds("event_time"))
-        .withWatermark("event_ts", LATENESS)
-        .dropDuplicatesWithinWatermark(["interaction_id"])
-    )
-    counts = events.groupBy(F.window("event_ts", length, slide).alias("w"), "item_id").agg(
-        F.count(F.lit(1)).alias("interaction_count")
-    )
+    spark = stream.sparkSession
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "item_id", "interaction_count"
-        ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+    def before(name: str, schema: str, batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(f"{schema}, batch long").parquet(f"{out}/{name}").where(F.col("batch") < batch_id).drop("batch")
 
-    q = (
-        counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-        .foreachBatch(write).trigger(availableNow=True).start()
-    )
-    _run(q)
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        events = batch.where(F.col("event_time").isNotNull()).select(
+            "interaction_id", "item_id", F.floor(F.col("event_time") / 86400).cast("int").alias("day")
+        )
+        stored = before("ids", "interaction_id string, day int", batch_id)
+        same = events["day"].eqNullSafe(stored["day"]) & events["interaction_id"].eqNullSafe(stored["interaction_id"])
+        fresh = events.dropDuplicates(["interaction_id", "day"]).join(stored, same, "left_anti").checkpoint(eager=True)
+        added = fresh.groupBy("day", "item_id").agg(F.count(F.lit(1)).alias("events"))
+        added.write.mode("overwrite").parquet(f"{out}/daily/batch={batch_id}")
+        daily = spark.read.schema("day int, item_id string, events long, batch long").parquet(f"{out}/daily")
+        per_day = daily.where(F.col("batch") <= batch_id).groupBy("day", "item_id").agg(F.sum("events").alias("events"))
+        start = F.timestamp_seconds(F.col("first").cast("long") * 86400)
+        windows = per_day.withColumn("first", F.explode(F.sequence(F.col("day") - (days - 1), F.col("day"))))
+        windows.groupBy("first", "item_id").agg(F.sum("events").alias("interaction_count")).select(
+            start.alias("window_start"),
+            F.timestamp_seconds((F.col("first").cast("long") + days) * 86400).alias("window_end"),
+            "item_id",
+            "interaction_count",
+        ).write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
+        # Written last, by day: later batches look up only the days that they hold.
+        fresh.select("interaction_id", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/ids/batch={batch_id}")
+
+    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fold).trigger(availableNow=True).start())
 
 
 def latest_snapshot(spark: SparkSession, out: str, marker: str = "_SUCCESS") -> str | None:
