@@ -3,7 +3,7 @@ session ordering, and size-checked broadcasts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Above this many rows a dimension is joined by shuffle instead of broadcast.
@@ -25,22 +25,13 @@ def clean_session_items(si: DataFrame) -> DataFrame:
     return si.where(F.col("item_id").isNotNull()).dropDuplicates()
 
 
-def with_positions(si: DataFrame, col: str = "position") -> DataFrame:
-    """1-based position of each row in its session (event_order, ts, item_id)."""
-    w = Window.partitionBy("session_id").orderBy("event_order", "ts", "item_id")
-    return si.withColumn(col, F.row_number().over(w))
-
-
 # Above this estimated size a side is joined by shuffle as well (vectors make rows wide).
 BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of ``df``'s optimised plan, in bytes."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 0
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
@@ -51,15 +42,7 @@ def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, max_bytes:
     wide rows such as vectors from being broadcast just because they are
     few; beyond either limit the caller's join falls back to a shuffle join.
     """
-    n = df.count()
-    if n > limit:
-        return df
-    est = estimated_bytes(df)
-    if est and est > max_bytes:
+    if df.count() > limit or estimated_bytes(df) > max_bytes:
         return df
     return F.broadcast(df)
 
-
-def scalar(df: DataFrame, col: str):
-    """A one-row, one-column aggregate as a column usable in a join-free way."""
-    return df.select(F.col(col).alias(col))

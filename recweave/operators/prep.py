@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from recweave.functions.core import uniform
 from recweave.operators.clean import maybe_broadcast
+from recweave.operators.walks import group_index
 
 
 def canonicalize_columns(df: DataFrame, mapping: dict[str, str], required=("user", "time")) -> DataFrame:
@@ -23,13 +24,6 @@ def canonicalize_columns(df: DataFrame, mapping: dict[str, str], required=("user
     return renamed
 
 
-def require_columns(df: DataFrame, columns) -> DataFrame:
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"required columns missing: {missing}")
-    return df
-
-
 def normalize_labels(df: DataFrame, col: str = "rating", out: str = "label") -> DataFrame:
     """``col / max(col)`` over the whole table (a division by the maximum, not min-max)."""
     top = df.agg(F.max(col).alias("_max"))
@@ -57,16 +51,19 @@ def chrono_split(
 ) -> DataFrame:
     """Per user in ``order``, the first max(1, floor(n * (1 - test_size))) rows are 'train'.
 
-    The cut is computed in decimal so that, for example, 10 rows at a test
-    share of 0.8 keep exactly 2 training rows.
+    Rows are numbered across range partitions, so a user with very many rows
+    spans several tasks. The cut is computed in decimal so that, for example,
+    10 rows at a test share of 0.8 keep exactly 2 training rows.
     """
     keep = Decimal(1) - Decimal(str(test_size))
-    w_all = Window.partitionBy(user)
-    w_ord = Window.partitionBy(user).orderBy(*order)
-    n = F.count(F.lit(1)).over(w_all)
-    cut = F.greatest(F.lit(1).cast("long"), F.floor(n.cast("decimal(20,0)") * F.lit(keep)).cast("long"))
-    rn = F.row_number().over(w_ord)
-    return df.withColumn(out, F.when(rn <= cut, F.lit("train")).otherwise(F.lit("test")))
+    sizes = df.groupBy(F.col(user).alias("_user")).agg(F.count(F.lit(1)).alias("_rows"))
+    cut = F.greatest(F.lit(1).cast("long"), F.floor(F.col("_rows").cast("decimal(20,0)") * F.lit(keep)).cast("long"))
+    numbered = group_index(df, user, order, "_at")
+    return (
+        numbered.join(sizes, F.col(user).eqNullSafe(F.col("_user")))
+        .withColumn(out, F.when(F.col("_at") < cut, F.lit("train")).otherwise(F.lit("test")))
+        .drop("_user", "_rows", "_at")
+    )
 
 
 def dense_index(df: DataFrame, order_cols: list[str], idx_col: str = "idx") -> DataFrame:
@@ -142,21 +139,21 @@ def sample_negatives(
     num_neg: int = 3,
     seed: int = 42,
     first_round: int = 8,
-    max_rounds: int = 12,
 ) -> DataFrame:
     """Repeatable negatives: for negative j, the first attempt a whose draw the user never rated.
 
     A draw is ``catalogue[floor(u(seed, user, item, j, a) * N)]``. Attempts are
     tried in growing rounds (8, then 24, 96, ...); each round only carries the
     (positive, j) slots still open, so heavy users cost more rounds, not a
-    wider join for everyone. Users who rated the whole catalogue get none.
+    wider join for everyone. Users who rated the whole catalogue get none, and
+    every other slot is drawn until it has a film.
     """
     spark = positives.sparkSession
     cat = dense_index(catalogue.select(F.col(item).alias("_cand")).distinct(), ["_cand"], "_pos")
     n_items = cat.count()
     cat_b = maybe_broadcast(cat)
     rated_pairs = rated.select(F.col(user).alias(user), F.col(item).alias("_cand")).distinct()
-    per_user = rated_pairs.groupBy(user).agg(F.count(F.lit(1)).alias("_rated"))
+    per_user = rated_pairs.join(cat_b, "_cand").groupBy(user).agg(F.count(F.lit(1)).alias("_rated"))
     slots = (
         positives.select(user, item)
         .distinct()
@@ -166,7 +163,7 @@ def sample_negatives(
     )
     found = []
     start, width = 0, first_round
-    for _ in range(max_rounds):
+    while True:
         attempts = slots.select(
             user, item, "neg_index", F.explode(F.sequence(F.lit(start), F.lit(start + width - 1))).alias("_a")
         )

@@ -100,10 +100,9 @@ def build_web_sessions(inter: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Web sessions from the interaction log.
 
     Events with a session id group by it. Events without one are cut per user
-    at gaps above ``gap_seconds`` using Spark's session windows: each event
-    opens a window of ``gap + 0.5 s`` (event times are whole seconds), so two
-    events share a session exactly when they are at most ``gap`` apart, and
-    windows are merged inside each partition before the final shuffle.
+    at gaps above ``gap_seconds``. Events in one slot of that length always
+    share a session, so they are first reduced to a row per user and slot, and
+    only those rows are put in order: a user has few slots, however many events.
     """
     ev = inter.select("interaction_id", "user_id", "item_id", "session_id", "event_time").where(
         F.col("event_time").isNotNull()
@@ -119,23 +118,28 @@ def build_web_sessions(inter: DataFrame, gap_seconds: int = 1800) -> DataFrame:
             F.countDistinct("item_id").alias("distinct_assets"),
         )
     )
-    gap = f"{gap_seconds} seconds 500 milliseconds"
+    loose = ev.where(F.col("session_id").isNull() & F.col("user_id").isNotNull()).withColumn(
+        "_slot", F.floor(F.col("event_time") / gap_seconds)
+    )
+    slots = loose.groupBy("user_id", "_slot").agg(
+        F.min("event_time").alias("_from"), F.max("event_time").alias("_to"), F.count(F.lit(1)).alias("_n")
+    )
+    w = Window.partitionBy("user_id").orderBy("_slot")
+    opens = F.coalesce(F.col("_from") - F.lag("_to").over(w) > gap_seconds, F.lit(True))
+    numbered = slots.withColumn("_opens", opens.cast("int")).withColumn("_session", F.sum("_opens").over(w))
+    assets = (
+        loose.select("user_id", "_slot", "item_id").distinct()
+        .join(numbered.select("user_id", "_slot", "_session"), ["user_id", "_slot"])
+        .groupBy("user_id", "_session")
+        .agg(F.countDistinct("item_id").alias("distinct_assets"))
+    )
     cut = (
-        ev.where(F.col("session_id").isNull() & F.col("user_id").isNotNull())
-        .groupBy("user_id", F.session_window(F.timestamp_seconds("event_time"), gap).alias("_w"))
-        .agg(
-            F.min("event_time").alias("_first"),
-            F.max("event_time").alias("_last"),
-            F.count(F.lit(1)).alias("events"),
-            F.countDistinct("item_id").alias("distinct_assets"),
-        )
+        numbered.groupBy("user_id", "_session")
+        .agg(F.min("_from").alias("_first"), F.max("_to").alias("_last"), F.sum("_n").alias("events"))
+        .join(assets, ["user_id", "_session"])
         .select(
             F.concat_ws(":", F.col("user_id"), F.col("_first").cast("string")).alias("session_key"),
-            "user_id",
-            "_first",
-            "_last",
-            "events",
-            "distinct_assets",
+            "user_id", "_first", "_last", "events", "distinct_assets",
         )
     )
     return given.unionByName(cut).select(

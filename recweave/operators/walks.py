@@ -17,7 +17,7 @@ from recweave.functions.core import uniform
 from recweave.operators.clean import maybe_broadcast
 
 
-def group_index(df: DataFrame, group: str, order: str, out: str = "idx") -> DataFrame:
+def group_index(df: DataFrame, group: str, order: str | list, out: str = "idx") -> DataFrame:
     """0-based position of each row within its ``group`` in ``order``.
 
     Rows are range-partitioned and sorted on (group, order), so a large
@@ -25,15 +25,18 @@ def group_index(df: DataFrame, group: str, order: str, out: str = "idx") -> Data
     group, and a small table of per-(group, partition) counts gives every
     partition its starting offset within the group.
     """
-    ordered = df.repartitionByRange(group, order).sortWithinPartitions(group, order).checkpoint(eager=True)
+    order = [order] if isinstance(order, str) else order
+    ordered = df.repartitionByRange(group, *order).sortWithinPartitions(group, *order).checkpoint(eager=True)
     tagged = ordered.withColumn("_pid", F.spark_partition_id())
-    local = Window.partitionBy("_pid", group).orderBy(order)
+    local = Window.partitionBy("_pid", group).orderBy(*order)
     tagged = tagged.withColumn("_pos", F.row_number().over(local) - 1)
     sizes = tagged.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
     prior = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(group, "_pid", F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_off"))
-    return tagged.join(offsets, [group, "_pid"]).withColumn(out, (F.col("_off") + F.col("_pos")).cast("long")).drop(
-        "_pid", "_pos", "_off"
+    offsets = offsets.select(F.col(group).alias("_group"), F.col("_pid").alias("_part"), "_off")
+    same = (F.col("_pid") == F.col("_part")) & F.col(group).eqNullSafe(F.col("_group"))
+    return tagged.join(offsets, same).withColumn(out, (F.col("_off") + F.col("_pos")).cast("long")).drop(
+        "_pid", "_pos", "_off", "_group", "_part"
     )
 
 

@@ -16,11 +16,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with UTC time, AQE and Arrow on, and the web UI off."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session with UTC time, AQE and Arrow on, and the web UI off.
+
+    ``shuffle_partitions`` overrides the cluster's own setting, which local runs may want.
+    """
     builder = SparkSession.builder.master(master).appName("recweave")
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

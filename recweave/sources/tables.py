@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from recweave.sources.schemas import SCHEMAS, schema_of
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the store that Spark would read it from."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def table_path(folder: str, name: str) -> str:
-    folder = folder.rstrip("/")
-    single = f"{folder}/{name}.parquet"
-    if folder.startswith("/") and not os.path.exists(single) and os.path.exists(f"{folder}/{name}"):
-        return f"{folder}/{name}"
-    return single
+    """``<folder>/<name>.parquet``, or the folder ``<folder>/<name>`` where only that exists."""
+    folder, spark = folder.rstrip("/"), SparkSession.active()
+    single, whole = f"{folder}/{name}.parquet", f"{folder}/{name}"
+    return whole if not path_exists(spark, single) and path_exists(spark, whole) else single
+
+
+def require_columns(spark: SparkSession, folder: str, name: str, columns: tuple[str, ...]) -> None:
+    """Fail if a table's own files lack one of ``columns``; the declared schema would fill it with nulls."""
+    present = {c.lower() for c in spark.read.parquet(table_path(folder, name)).columns}
+    if missing := [c for c in columns if c not in present]:
+        raise ValueError(f"{name} has no column {', '.join(missing)}")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -61,3 +61,23 @@ def test_negative_samples_match_brute_force(spark, request, folder_fixture):
                     a += 1
     got = {(r.user_id, r.movie_id, r.neg_index, r.neg_movie_id) for r in R.negative_samples(spark, folder).collect()}
     assert got == expected
+
+
+def test_missing_time_column_fails(spark, sf0001, tmp_path):
+    from recweave.plans.ratings import ratings_with_titles
+
+    for name in ("ratings", "movies"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").drop("rated_at").write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(ValueError, match="rated_at"):
+        ratings_with_titles(spark, str(tmp_path))
+
+
+def test_one_user_with_most_ratings_splits_alike(spark):
+    from recweave.operators.prep import chrono_split
+
+    # Invented ratings: one user holds nearly all rows.
+    rows = [(1, i * 7 % 5000) for i in range(5000)] + [(u, t) for u in range(2, 12) for t in range(u)] + [(None, 1), (None, 2)]
+    got = chrono_split(spark.createDataFrame(rows, "user long, at long"), "user", ["at"])
+    assert {r.at for r in got.where("user = 1 and split = 'train'").collect()} == set(range(4000))
+    assert got.where("split = 'train'").groupBy("user").count().where("user = 10").first()["count"] == 8
+    assert got.count() == len(rows)
