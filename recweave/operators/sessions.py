@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recweave.operators.clean import clean_session_items
+from recweave.operators.walks import group_index
 
 
 def session_order() -> list:
@@ -82,18 +83,30 @@ def first_rows(si: DataFrame, n: int) -> DataFrame:
     return clean.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
 
 
-def context_windows(si: DataFrame, size: int = 13) -> DataFrame:
-    """For each position p >= 2: up to ``size`` preceding items and the item at p."""
+def context_windows(si: DataFrame, size: int = 13, block: int = 4096) -> DataFrame:
+    """For each position p >= 2: up to ``size`` preceding items, the time of the last of them, and the item at p.
+
+    A session is cut into blocks of ``block`` positions, and each block also
+    receives the ``size`` rows before it, so a very long session is spread
+    over many tasks.
+    """
     clean = clean_session_items(si.select("session_id", "item_id", "event_order", "ts"))
-    w = Window.partitionBy("session_id").orderBy(*session_order())
-    framed = w.rowsBetween(-size, -1)
-    out = clean.select(
+    at = F.col("_at")
+    home = F.floor(at / block)
+    homes = F.array_distinct(F.array(home, F.floor((at + size) / block)))
+    rows = group_index(clean, "session_id", session_order(), "_at").select(
+        "session_id", "item_id", "ts", "_at", home.alias("_home"), F.explode(homes).alias("_block")
+    )
+    w = Window.partitionBy("session_id", "_block").orderBy("_at")
+    out = rows.select(
         "session_id",
-        F.row_number().over(w).alias("position"),
-        F.collect_list("item_id").over(framed).alias("context"),
+        (at + 1).cast("int").alias("position"),
+        F.collect_list("item_id").over(w.rowsBetween(-size, -1)).alias("context"),
+        F.lag("ts").over(w).alias("context_time"),
         F.col("item_id").alias("target"),
+        (F.col("_home") == F.col("_block")).alias("_own"),
     )
-    return out.where(F.col("position") >= 2)
+    return out.where(F.col("_own") & (F.col("position") >= 2)).drop("_own")
 
 
 def build_web_sessions(inter: DataFrame, gap_seconds: int = 1800) -> DataFrame:
