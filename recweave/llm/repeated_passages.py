@@ -41,7 +41,11 @@ def _sampled(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _passages(texts: DataFrame, width: int) -> DataFrame:
-    """Each different passage at the ``places`` of ``texts``, once per task, with its owners.
+    """Each different passage at the ``places`` of ``texts``, once per task, with its owner.
+
+    A passage that a task meets twice is known to be repeated. Its owners go on in a row without a
+    passage, to a shard of their own, and the passage itself goes on without owners: however many
+    texts hold it, its shard gets one row from a task.
 
     Passages of one name go to one shard. A name that over ``HOT_ROWS`` texts have is cut into its
     single strings instead, each named by its own content: equal strings still meet, and the
@@ -49,7 +53,13 @@ def _passages(texts: DataFrame, width: int) -> DataFrame:
     """
 
     def emit(held: dict) -> pa.RecordBatch:
-        rows = [(*passage, *map(list, zip(*owners, strict=True))) for passage, owners in held.items()]
+        rows = []
+        for passage, owners in held.items():
+            lists = [list(x) for x in zip(*owners, strict=True)]
+            if len(owners) == 1:
+                rows.append((*passage, *lists))
+            else:
+                rows += [(*passage, [], [], []), (owners[0][0], None, 0, passage[3], *lists)]
         columns = list(zip(*rows, strict=True)) or [[]] * len(PASSAGE)
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, PASSAGE.values(), strict=True)], list(PASSAGE))
 
@@ -97,11 +107,13 @@ def _repeated_spans(passages: DataFrame, width: int) -> DataFrame:
 
     def spans(table: pa.Table) -> pa.RecordBatch:
         before, strings = (table.column(c).to_numpy() for c in ("before", "strings"))
-        flags = repeated_strings(table.column("passage").to_pylist(), before, strings, width)
+        open_rows = table.column("passage").is_valid().to_numpy()
+        passages = table.column("passage").drop_null().to_pylist()
+        found = repeated_strings(passages, before[open_rows], strings[open_rows], width)
+        flags = np.arange(found.shape[1]) < strings[:, None]
+        flags[open_rows] = found
         owners = [table.column(c).combine_chunks() for c in ("owner1", "owner2", "start")]
         held = np.diff(owners[0].offsets.to_numpy())
-        many = held > 1
-        flags[many] = np.arange(flags.shape[1]) < strings[many, None]
         edges = np.diff(np.pad(flags, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (row, first), (_, last) = np.nonzero(edges == 1), np.nonzero(edges == -1)
         times = held[row]
