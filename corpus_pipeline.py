@@ -38,9 +38,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates.
+
+    A row that the table holds several times stays once, and so does each text without an id.
+    """
+    first = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count().checkpoint()
+    once = docs.join(first.where("count = 1"), "doc_id", "left_semi").select(*docs.columns)
+    often = docs.join(first.where("count > 1"), "doc_id", "left_semi").select(*docs.columns)
+    return once.unionByName(often.unionByName(docs.where("doc_id is null")).dropDuplicates(["doc_id", "text"]))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import xxhash
 
+from corpus_pipeline import keep_one_of_each
 from recweave.llm.components import connected_components
 from recweave.llm.repeated_passages import remove_repeated_passages
 from recweave.llm.simhash import close_pairs, near_duplicates
@@ -111,3 +112,11 @@ def test_empty_tables(spark):
     none = documents(spark).limit(0)
     assert near_duplicates(none).count() == remove_repeated_passages(none).count() == 0
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    """A near copy goes, a repeated row and a text without an id stay once."""
+    text, other = prose(300, 1), prose(200, 5)
+    rows = [(4, text), (2, text + " end"), (2, text + " end"), (3, other), (None, other), (None, other)]
+    kept = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(2, text + " end"), (3, other), (None, other)], key=str)
