@@ -173,11 +173,13 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200, id_col: str
         F.hash(id_col, body).alias("key2"),
     )
     sampled = _sampled(texts.select("key1", "key2", "body"), min_bytes)
+    # As a table of its own, so that adaptive execution can split the join at a frequent name.
     often = (
         sampled.groupBy("name")
         .agg(F.count("*").alias("places"), F.sum("fresh").alias("texts"))
         .where("places > 1")
         .select("name", (F.col("texts") > HOT_ROWS).alias("hot"))
+        .checkpoint()
     )
     places = (
         sampled.join(often, "name")
