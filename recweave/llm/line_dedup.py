@@ -49,18 +49,21 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, t
         dict(zip(("__k1", "__k2"), wide_hash("", "", F.col("__text")), strict=True))
     )
     keyed = source.select("__k1", "__k2", _line_keys(F.col("__text"), min_chars).alias("keys"))
+    # Tables of their own, so that adaptive execution can split the joins at a frequent line or text.
     frequent = (
         keyed.select(F.explode(F.array_distinct(F.transform("keys", lambda x: F.struct(x["h1"], x["h2"])))).alias("h"))
         .groupBy(F.col("h.h1").alias("h1"), F.col("h.h2").alias("h2"))
         .count()
         .where(F.col("count") >= min_docs)
         .select("h1", "h2")
+        .checkpoint()
     )
     dropped = (
         keyed.select("__k1", "__k2", F.inline("keys"))
         .join(frequent, ["h1", "h2"])
         .groupBy("__k1", "__k2")
         .agg(F.sort_array(F.collect_set("pos")).alias("__dropped"))
+        .checkpoint()
     )
     lines = F.split(F.col("__text"), "\n")
     cleaned = let(lines, lambda x: F.array_join(_without(x, F.col("__dropped")), "\n"))
