@@ -40,14 +40,15 @@ FREEDOM = {
 }
 EXCEPTION_FREEDOM = 0.2
 TAG = "spdx-license-identifier:"
-TOKEN = re.compile(r"[()]|[a-z0-9.+-]+")
+# An identifier neither starts nor ends with a dot or hyphen, which belong to the sentence around it.
+TOKEN = re.compile(r"[()]|[a-z0-9](?:[a-z0-9.+-]*[a-z0-9+])?")
 BINDING = {"or": 1, "and": 2, "with": 3}
 # Every byte that is no part of a word becomes a space; A-Z are lower-cased before.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
 class Finding(NamedTuple):
-    """``places`` are (word, label) of the base phrases."""
+    """``places`` are (word, label) of the base phrases, ``expressions`` the tag lines that hold nothing else."""
 
     n_words: int
     places: list[tuple[int, str]]
@@ -108,6 +109,25 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
     return values[0]
 
 
+def leading_expression(line: str) -> str:
+    """The longest leading part of a lower-case line that is a well-formed expression; may be empty."""
+    end = depth = 0
+    operand_next = True
+    for found in TOKEN.finditer(line):
+        token = found[0]
+        if operand_next != (token == "(" or token not in BINDING and token != ")"):
+            break
+        if token in "()":
+            depth += 1 if token == "(" else -1
+        else:
+            operand_next = token in BINDING
+        if depth < 0:
+            break
+        if not depth and not operand_next:
+            end = found.end()
+    return line[:end]
+
+
 @lru_cache(maxsize=1)
 def _automata() -> tuple[ahocorasick.Automaton, ahocorasick.Automaton]:
     phrases, tags = ahocorasick.Automaton(), ahocorasick.Automaton()
@@ -141,8 +161,10 @@ def find_licences(text: str | None) -> Finding:
         plain = lowered.decode()
         for end, _ in tags.iter(plain):
             line = plain[end + 1 :].partition("\n")[0].strip(" \t\r*/#<>-!")
-            if result := evaluate(line):
-                expressions.append(line)
+            leading = leading_expression(line)
+            if result := evaluate(leading):
+                if not TOKEN.search(line, len(leading)):
+                    expressions.append(line)
                 labels |= result[0]
                 freedom.append(result[1])
     return Finding(len(words), places, sorted(labels), expressions, min(freedom, default=0.0))
@@ -152,7 +174,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Licence notices of every text: ``n_words``, ``places``, ``labels``, ``expressions``, ``score``.
 
     One pass of an automaton finds all phrases over the text's words (letters and digits, A-Z
-    lower-cased), another all identifier tags, whose expressions are then evaluated. ``score``
+    lower-cased), another all identifier tags, whose expressions are then evaluated. Where other
+    text follows an expression on its line, the longest leading part that is well-formed counts. ``score``
     says how freely the text may be reused by its strictest notice: 1 for no conditions, 0 for
     reserved or unknown rights, and 0 without any notice. Null and empty texts have no words.
     Each row is scanned by itself; other columns are left out.

@@ -111,3 +111,19 @@ def test_expressions(expression, labels, freedom):
 def test_malformed_expressions_say_nothing(expression):
     assert evaluate(expression) is None
     assert find_licences(f"SPDX-License-Identifier: {expression}").expressions == []
+
+
+@pytest.mark.parametrize(
+    "line,labels,score",
+    [
+        ("GPL-2.0 */ #include <x.h>", ["gpl"], 0.4),
+        ("MIT Copyright 2020 A", ["mit"], 1.0),
+        ("MIT.", ["mit"], 1.0),
+        ("(MIT OR GPL-2.0+) AND Apache-2.0. All (other) files", ["apache-2", "gpl", "mit"], 0.95),
+        ("Apache-2.0 (see the file", ["apache-2"], 0.95),
+    ],
+)
+def test_text_after_an_expression(line, labels, score):
+    # Invented notices whose line goes on after the expression.
+    found = find_licences(f"// SPDX-License-Identifier: {line}")
+    assert (found.labels, found.score) == (labels, score)
