@@ -16,6 +16,8 @@ from recweave.llm.text import read_documents
 # Different passages that a task holds at once, and most texts with a name that are sorted together.
 HELD_ROWS = 60_000
 HOT_ROWS = 60_000
+# Bytes of a character that a cut has split, at the start or end of what stays of valid UTF-8.
+SPLIT = r"\A[\x80-\xBF]+|(?:[\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"
 PASSAGE = {
     "shard": pa.int64(), "passage": pa.binary(), "before": pa.int32(), "strings": pa.int32(),
     "owner1": pa.list_(pa.int64()), "owner2": pa.list_(pa.int32()), "start": pa.list_(pa.int64()),
@@ -148,6 +150,12 @@ def _kept_runs(data: Column, begins: Column, ends: Column) -> Column:
     return F.transform(gaps, lambda x: F.substr(data, (x["at"] + 1).cast("int"), (x["to"] - x["at"]).cast("int")))
 
 
+def _whole_characters(run: Column) -> Column:
+    """A run of bytes as text, without the characters split at its ends."""
+    trimmed = F.regexp_replace(F.decode(run, "ISO-8859-1"), SPLIT, "")
+    return F.encode(trimmed, "ISO-8859-1").cast("string")
+
+
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without any byte that a repeated string of ``min_bytes`` bytes covers.
 
@@ -202,7 +210,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200, id_col: str
         .withColumn("n_removed", F.col("n_bytes") - F.octet_length("kept"))
         .withColumn("n_spans", F.when(F.col("begins").isNull(), 0).otherwise(F.size(gaps) + 1).cast("long"))
     )
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    whole = F.array_join(F.transform(runs, _whole_characters), "")
     text = F.when(F.col("begins").isNull(), F.col("body")).otherwise(whole)
     columns = [text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in names]
     return cut.select(*columns, "kept", "n_bytes", "n_removed", "n_spans")

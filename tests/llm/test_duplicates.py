@@ -84,6 +84,14 @@ def test_repeated_passages(spark, monkeypatch):
             assert got[i].text == row[3].decode("utf-8", "ignore")
 
 
+def test_replacement_characters_outside_cuts_stay(spark):
+    # Invented texts with U+FFFD of their own; the repeated bytes begin and end inside the characters around them.
+    passage = prose(60, 9, 1000)[:240]
+    texts = [f"a\ufffdb \ufffd\u00e9{passage}\u00e9\ufffd c", f"d \u00a9{passage}\u00e8 e\ufffd"]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(documents(spark, texts).dropDuplicates()).collect()}
+    assert got == {0: "a\ufffdb \ufffd\ufffd c", 1: "d  e\ufffd"}
+
+
 def test_close_vectors(spark, monkeypatch):
     monkeypatch.setattr("recweave.llm.vector_duplicates.LEAF_ROWS", 20)
     monkeypatch.setattr("recweave.llm.vector_duplicates.BLOCK_ROWS", 40)
