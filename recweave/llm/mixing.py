@@ -13,7 +13,7 @@ SHARD_BLOCKS = 8_192
 SEED = 42
 ROUNDS = 20
 # Rows of one window, and tickets of one cell when a ticket's source is looked up.
-CHUNK_ROWS = 50_000
+CHUNK_ROWS = 4_096
 CELL_TICKETS = 4_096
 WORD = r"[^\x20\x09-\x0D]+"
 
