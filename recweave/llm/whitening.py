@@ -12,8 +12,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Numbers of one block of rows, the unit that a product reads.
+# Numbers of one block of rows, the unit that a product reads, and of one task.
 BLOCK_NUMBERS = 500_000
+TASK_NUMBERS = 1_000_000
 CONVERGED = 1e-14
 NOTHING = 1e-12
 # Larger entries have no exact sums in 64 bits.
@@ -147,7 +148,9 @@ def fit_whitening(rows: DataFrame, components: int = 16) -> Whitening | None:
             blocks = [rows[i : i + size].tobytes() for i in range(0, len(rows), size)]
             yield pa.record_batch({"rows": pa.array(blocks, pa.binary()), "width": pa.array([width] * len(blocks), pa.int32())})
 
-    blocks = different.mapInArrow(centre, "rows binary, width int").persist()
+    # Every step runs twice over the blocks, so tasks hold enough rows to be worth their start.
+    tasks = max(1, n * width // TASK_NUMBERS)
+    blocks = different.coalesce(tasks).mapInArrow(centre, "rows binary, width int").persist()
     total = _sum(blocks, lambda x: np.array([(x * x).sum()]))[0]
     ways, lengths = np.zeros((width, 0)), np.zeros(0)
     error = 0.0
