@@ -66,7 +66,9 @@ def chunk_ids(path: str) -> ChunkIds:
 
 
 def _replace(docs: DataFrame, column: str, result: str, kind: str, make: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """``docs`` with ``column`` turned into ``result`` batch by batch."""
+    """``docs`` with ``column`` turned into ``result`` batch by batch; a column of that name is replaced."""
+    if result != column:
+        docs = docs.drop(result)
     at = docs.columns.index(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +84,8 @@ def _replace(docs: DataFrame, column: str, result: str, kind: str, make: Callabl
 def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``docs`` with ``text_col`` replaced by the library's ids of the whole text, then the end id.
 
-    A null or empty text has the end id alone. Each row is encoded by itself.
+    A null or empty text has the end id alone. Each row is encoded by itself. A column named as
+    ``ids_col`` is replaced.
     """
 
     def ids(texts: pa.Array) -> pa.Array:
