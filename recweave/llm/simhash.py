@@ -104,9 +104,10 @@ def near_duplicates(
     Null ids are never the smallest; repeated rows get equal results; other columns are left out.
     """
     marked = fingerprints(docs, words, id_col, text_col).checkpoint()
-    # Each fingerprint becomes some thirty rows, so their small table is spread before that.
+    # Each fingerprint becomes some thirty rows, so their small table is spread before that. The hashed
+    # key differs from that of the distinct rows, else Spark would leave the step out.
     spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    prints = marked.select(F.col("fingerprint").alias("print")).distinct().repartition(spread, "print")
+    prints = marked.select(F.col("fingerprint").alias("print")).distinct().repartition(spread, F.xxhash64("print"))
     groups = connected_components(close_pairs(prints, max_bits))
     nodes = marked.groupBy("fingerprint").agg(F.min(id_col).alias("least"))
     nodes = nodes.join(groups, nodes["fingerprint"] == groups["node"], "left").select(
