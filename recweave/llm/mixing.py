@@ -121,6 +121,8 @@ def draw_blocks(spark: SparkSession, sources: DataFrame) -> DataFrame:
     moved = wanted.withColumn("place", F.col("short_before") + F.col("turn") - F.col("got")).join(spare, "place")
     kept = turns.where("turn < quota")
     filled = kept.select("shard", "part", "turn", "n_blocks").unionByName(moved.select("shard", "part", "turn", "n_blocks"))
+    # A few rows have become all slots here, so they are spread before the permutation.
+    filled = filled.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "part", "turn")
     turn, size = F.col("turn"), F.col("n_blocks")
     return filled.select("shard", "part", shuffled(turn % size, size, F.col("part"), F.floor(turn / size)).alias("block"))
 
