@@ -19,25 +19,44 @@ BASE_PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
+# Names of licences and sentences that only their texts hold.
 MORE_PHRASES = {
+    "all rights reserved": "all-rights-reserved",
     "apache license 2 0": "apache-2",
+    "artistic license": "artistic",
+    "boost software license": "bsl",
+    "business source license": "busl",
     "cc by 4 0": "cc-by",
-    "cc by sa": "cc-by-sa",
     "cc by nd": "cc-by-nd",
+    "cc by sa": "cc-by-sa",
+    "cc0 1 0 universal": "cc0",
     "creative commons attribution": "cc-by",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "dedicated to the public domain": "public-domain",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
     "gnu affero general public license": "agpl",
     "gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
     "mozilla public license": "mpl",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission to use copy modify and distribute this software for any purpose": "isc",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
     "redistribution and use in source and binary forms": "bsd",
-    "dedicated to the public domain": "public-domain",
-    "all rights reserved": "all-rights-reserved",
+    "server side public license": "sspl",
+    "sil open font license": "ofl",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "this software is provided as is without any express or implied warranty": "zlib",
 }
 # How freely a text under each licence may be reused, from 0 to 1; unknown ones count as 0.
 FREEDOM = {
-    "public-domain": 1.0, "cc0": 1.0, "mit": 1.0, "bsd": 1.0, "isc": 1.0, "apache-2": 0.95, "cc-by": 0.9,
-    "mpl": 0.7, "lgpl": 0.6, "cc-by-sa": 0.5, "gpl": 0.4, "agpl": 0.3, "cc-by-nd": 0.2, "cc-by-nc": 0.2,
+    "0bsd": 1.0, "agpl": 0.3, "apache-2": 0.95, "artistic": 0.7, "bsd": 1.0, "bsl": 1.0, "busl": 0.1, "cc-by": 0.9, "cc-by-nc": 0.2,
+    "cc-by-nc-nd": 0.1, "cc-by-nc-sa": 0.2, "cc-by-nd": 0.2, "cc-by-sa": 0.5, "cc0": 1.0, "epl": 0.6, "eupl": 0.5, "gpl": 0.4, "isc": 1.0,
+    "lgpl": 0.6, "mit": 1.0, "mit-0": 1.0, "mpl": 0.7, "ofl": 0.7, "public-domain": 1.0, "sspl": 0.1, "unlicense": 1.0, "zlib": 1.0,
 }
+# Stands above most licences too, so it says something only where no licence is found.
+RESERVED = "all-rights-reserved"
 EXCEPTION_FREEDOM = 0.2
 TAG = "spdx-license-identifier:"
 # An identifier neither starts nor ends with a dot or hyphen, which belong to the sentence around it.
@@ -60,7 +79,7 @@ class Finding(NamedTuple):
 def licence_label(identifier: str) -> str:
     """Short label of a lower-case identifier: no minor version, no "or later"."""
     name = re.sub(r"(-only|-or-later|\+)$", "", identifier)
-    if name.startswith(("cc", "gpl", "lgpl", "agpl", "mpl", "bsd")):
+    if name.startswith(("agpl", "artistic", "bsd", "bsl", "busl", "cc", "epl", "eupl", "gpl", "lgpl", "mpl", "ofl", "sspl")):
         return re.sub(r"-\d.*$", "", name)
     return re.sub(r"\.0$", "", name)
 
@@ -150,7 +169,8 @@ def find_licences(text: str | None) -> Finding:
     word = seen = 0
     for end, (length, label, base) in phrases.iter(joined):
         labels.add(label)
-        freedom.append(FREEDOM.get(label, 0.0))
+        if label != RESERVED:
+            freedom.append(FREEDOM.get(label, 0.0))
         if base:
             start = end - length
             word += joined.count(" ", seen, start) if start >= seen else -joined.count(" ", start, seen)
@@ -160,7 +180,8 @@ def find_licences(text: str | None) -> Finding:
     if TAG.encode() in lowered:
         plain = lowered.decode()
         for end, _ in tags.iter(plain):
-            line = plain[end + 1 :].partition("\n")[0].strip(" \t\r*/#<>-!")
+            stop = plain.find("\n", end)
+            line = plain[end + 1 : stop if stop >= 0 else None].strip(" \t\r*/#<>-!")
             leading = leading_expression(line)
             if result := evaluate(leading):
                 if not TOKEN.search(line, len(leading)):
@@ -177,7 +198,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     lower-cased), another all identifier tags, whose expressions are then evaluated. Where other
     text follows an expression on its line, the longest leading part that is well-formed counts. ``score``
     says how freely the text may be reused by its strictest notice: 1 for no conditions, 0 for
-    reserved or unknown rights, and 0 without any notice. Null and empty texts have no words.
+    reserved or unknown rights, and 0 without any notice. Reserved rights beside a licence don't lower it. Null and empty texts have no words.
     Each row is scanned by itself; other columns are left out.
     """
     source = docs.select(F.col(id_col), F.col(text_col))

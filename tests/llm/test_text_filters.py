@@ -127,3 +127,26 @@ def test_text_after_an_expression(line, labels, score):
     # Invented notices whose line goes on after the expression.
     found = find_licences(f"// SPDX-License-Identifier: {line}")
     assert (found.labels, found.score) == (labels, score)
+
+
+@pytest.mark.parametrize(
+    "text,labels,score",
+    [
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software", ["mit"], 1.0),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose", ["isc"], 1.0),
+        ("This software is provided 'as-is', without any express or implied warranty.", ["zlib"], 1.0),
+        ("(c) A. All rights reserved.\nRedistribution and use in source and binary forms, with", ["all-rights-reserved", "bsd"], 1.0),
+        ("(c) A. All rights reserved.", ["all-rights-reserved"], 0.0),
+        ("SPDX-License-Identifier: MIT-0 OR BSL-1.0\nSPDX-License-Identifier: EPL-2.0", ["bsl", "epl", "mit-0"], 0.6),
+        ("SPDX-License-Identifier: Unlicense", ["unlicense"], 1.0),
+    ],
+)
+def test_common_licence_texts(text, labels, score):
+    # First sentences of public licence texts under invented copyright lines.
+    found = find_licences(text)
+    assert (found.labels, found.score) == (labels, score)
+
+
+def test_very_many_tags_take_one_pass():
+    found = find_licences("SPDX-License-Identifier: MIT\n" * 50_000)
+    assert found.labels == ["mit"] and len(found.expressions) == 50_000
