@@ -14,9 +14,9 @@ from recweave.streaming import jobs as J
 def interaction_stream_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the interaction log into a deduplicated Parquet table with a quarantine for untimed events."""
     base = run_folder(spark, "interaction_ingest", out)
-    J.ingest_interactions(J.table_stream(spark, folder, "interactions"), f"{base}/table", f"{base}/quarantine", f"{base}/_checkpoints")
+    J.ingest_interactions(J.table_stream(spark, folder, "interactions"), f"{base}/table", f"{base}/quarantine", f"{base}/_checkpoint")
     schema = schema_of("interactions").add("event_ts", "timestamp")
-    return spark.read.schema(schema).parquet(f"{base}/table")
+    return spark.read.schema(schema).parquet(f"{base}/table").select(schema.names)
 
 
 INTERACTION_STREAM_INGEST_SQL = """

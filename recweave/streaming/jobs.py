@@ -3,9 +3,8 @@
 Each job reads a table folder as a file stream with the declared schema,
 runs with ``trigger(availableNow=True)`` (process what has arrived, then
 stop), and keeps its progress in a checkpoint, so a restart resumes where
-the last committed batch ended. Sinks are exactly-once: the Parquet file
-sink's commit log, or per-batch snapshot folders that a replayed batch
-rewrites with identical content.
+the last committed batch ended. Sinks are exactly-once: folders per batch
+that a replayed batch rewrites with identical content.
 """
 
 from __future__ import annotations
@@ -17,9 +16,6 @@ from recweave.operators import graph as G
 from recweave.sources.schemas import schema_of
 from recweave.sources.tables import path_exists
 
-# Events arriving up to this long after newer ones are still accepted.
-LATENESS = "3 days"
-
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream over one table: ``<folder>/<name>.parquet`` files, or a folder ``<folder>/<name>``."""
@@ -38,30 +34,33 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def ingest_interactions(stream: DataFrame, table: str, quarantine: str, checkpoints: str) -> None:
+def _of_same_days(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The ``stored`` rows of the days that ``events`` hold, named one by one so that only their folders are read."""
+    return stored.where(F.col("day").isin([r.day for r in events.select("day").distinct().collect()]))
+
+
+def ingest_interactions(stream: DataFrame, table: str, quarantine: str, checkpoint: str) -> None:
     """Append each event once per interaction id to ``table``; events without a time go to ``quarantine``.
 
-    Copies of an id are identical and arrive close together, so duplicates
-    are dropped within the event-time watermark; its delay bounds the state
-    and admits events up to ``LATENESS`` behind newer ones.
+    Copies of an id are identical, so they share a day: a batch keeps the
+    events whose id is not stored for their day yet, however late they come.
+    Both outputs have a folder per batch, which a replayed batch writes again.
     """
-    timed = (
-        stream.where(F.col("event_time").isNotNull())
-        .withColumn("event_ts", F.timestamp_seconds("event_time"))
-        .withWatermark("event_ts", LATENESS)
-        .dropDuplicatesWithinWatermark(["interaction_id"])
-    )
-    untimed = stream.where(F.col("event_time").isNull())
-    q1 = (
-        timed.writeStream.format("parquet").option("path", table).option("checkpointLocation", f"{checkpoints}/table")
-        .outputMode("append").trigger(availableNow=True).start()
-    )
-    q2 = (
-        untimed.writeStream.format("parquet").option("path", quarantine)
-        .option("checkpointLocation", f"{checkpoints}/quarantine").outputMode("append").trigger(availableNow=True).start()
-    )
-    _run(q1)
-    _run(q2)
+    spark = stream.sparkSession
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.checkpoint(eager=True)
+        batch.where(F.col("event_time").isNull()).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        events = batch.where(F.col("event_time").isNotNull()).dropDuplicates(["interaction_id"])
+        events = events.withColumn("event_ts", F.timestamp_seconds("event_time")).withColumn("day", F.floor(F.col("event_time") / 86400).cast("int"))
+        if batch_id:
+            stored = spark.read.schema("interaction_id string, batch long, day int").parquet(table).where(F.col("batch") < batch_id)
+            stored = _of_same_days(stored, events).select("day", "interaction_id")
+            same = events["day"].eqNullSafe(stored["day"]) & events["interaction_id"].eqNullSafe(stored["interaction_id"])
+            events = events.join(stored, same, "left_anti").checkpoint(eager=True)
+        events.write.mode("overwrite").partitionBy("day").parquet(f"{table}/batch={batch_id}")
+
+    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fold).trigger(availableNow=True).start())
 
 
 def sliding_trend_counts(stream: DataFrame, out: str, checkpoint: str, days: int = 7) -> None:
@@ -84,7 +83,7 @@ def sliding_trend_counts(stream: DataFrame, out: str, checkpoint: str, days: int
         events = batch.where(F.col("event_time").isNotNull()).select(
             "interaction_id", "item_id", F.floor(F.col("event_time") / 86400).cast("int").alias("day")
         )
-        stored = before("ids", "interaction_id string, day int", batch_id)
+        stored = _of_same_days(before("ids", "interaction_id string, day int", batch_id), events)
         same = events["day"].eqNullSafe(stored["day"]) & events["interaction_id"].eqNullSafe(stored["interaction_id"])
         fresh = events.dropDuplicates(["interaction_id", "day"]).join(stored, same, "left_anti").checkpoint(eager=True)
         added = fresh.groupBy("day", "item_id").agg(F.count(F.lit(1)).alias("events"))
