@@ -13,13 +13,13 @@ def _least_neighbour(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to its least neighbour."""
     both = edges.union(edges.select("v", "u"))
-    return both.where("v > u").join(_least_neighbour(both), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return both.where("v > u").join(_least_neighbour(both).hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the least of them."""
     least = _least_neighbour(edges)
-    moved = edges.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = edges.join(least.hint("merge"), "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.union(least.select("u", F.col("m").alias("v")))
 
 
@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two number columns; order, direction and repeats do not matter, and links with a
     null or to the node itself say nothing. Each round of large and small stars halves the
     distances, and minima are taken before rows move, so a node with very many links costs no more
-    than its links. Each round is a checkpoint in the shared folder.
+    than its links. Each round is a checkpoint in the shared folder. Joins are shuffled, since a
+    broadcast of so many nodes would fill the driver's memory.
     """
     a, b = links.columns
     edges = (

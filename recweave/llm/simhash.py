@@ -91,7 +91,7 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     homes = marked.select(F.col("print").alias("a"), "half", F.col("home").alias("anchor"))
     copies = marked.select(F.col("print").alias("b"), "half", F.explode("near").alias("anchor"))
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return homes.join(copies, ["half", "anchor"]).where(close).select("a", "b")
+    return homes.join(copies.hint("merge"), ["half", "anchor"]).where(close).select("a", "b")
 
 
 def near_duplicates(
@@ -108,13 +108,15 @@ def near_duplicates(
     # key differs from that of the distinct rows, else Spark would leave the step out.
     spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prints = marked.select(F.col("fingerprint").alias("print")).distinct().repartition(spread, F.xxhash64("print"))
-    groups = connected_components(close_pairs(prints, max_bits))
+    # Tables that grow with the documents are joined by shuffle: a broadcast would fill the driver's memory.
+    groups = connected_components(close_pairs(prints, max_bits)).hint("merge")
     nodes = marked.groupBy("fingerprint").agg(F.min(id_col).alias("least"))
     nodes = nodes.join(groups, nodes["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")
     )
     least = nodes.groupBy("component").agg(F.min("least").alias("component_id"))
-    return marked.join(nodes.join(least, "component").select("fingerprint", "component_id"), "fingerprint").select(
+    found = nodes.join(least.hint("merge"), "component").select("fingerprint", "component_id")
+    return marked.join(found.hint("merge"), "fingerprint").select(
         id_col, "fingerprint", "component_id"
     )
 

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 
 from corpus_pipeline import keep_one_of_each
@@ -55,6 +56,24 @@ def test_near_duplicate_groups(spark):
         assert (row.fingerprint, row.component_id) == (int(prints.view(np.int64)[row.doc_id]), roots[row.doc_id])
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Any broadcast fails, however small its table."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_near_duplicates_need_no_broadcast(spark, no_broadcasts):
+    docs = spark.createDataFrame([(i, prose(100, i // 2)) for i in range(8)], "doc_id long, text string").checkpoint()
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {i: i // 2 * 2 for i in range(8)}
+
+
+def test_one_of_each_needs_no_broadcast(spark, no_broadcasts):
+    docs = spark.createDataFrame([(i, prose(100, i // 2)) for i in range(8)], "doc_id long, text string").checkpoint()
+    assert sorted(r.doc_id for r in keep_one_of_each(spark, docs, "").collect()) == [0, 2, 4, 6]
+
+
 def removed(texts, extra, width=200):
     """Kept bytes of each text when every repeated string goes."""
     data = [(t or "").encode() for t in texts]
