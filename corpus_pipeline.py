@@ -43,8 +43,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     A row that the table holds several times stays once, and so does each text without an id.
     """
     first = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count().checkpoint()
-    once = docs.join(first.where("count = 1"), "doc_id", "left_semi").select(*docs.columns)
-    often = docs.join(first.where("count > 1"), "doc_id", "left_semi").select(*docs.columns)
+    once = docs.join(first.where("count = 1").hint("merge"), "doc_id", "left_semi").select(*docs.columns)
+    often = docs.join(first.where("count > 1").hint("merge"), "doc_id", "left_semi").select(*docs.columns)
     return once.unionByName(often.unionByName(docs.where("doc_id is null")).dropDuplicates(["doc_id", "text"]))
 
 
