@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 from recweave.operators import graph as G
 from recweave.sources.schemas import schema_of
-from recweave.sources.tables import path_exists
+from recweave.sources.tables import is_folder, path_exists
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over one table: ``<folder>/<name>.parquet`` files, or a folder ``<folder>/<name>``."""
+    """A file stream over one table: ``<folder>/<name>.parquet``, a file or a folder of files, or a folder ``<folder>/<name>``."""
     reader = spark.readStream.schema(schema_of(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     folder = folder.rstrip("/")
     if path_exists(spark, f"{folder}/{name}"):
         return reader.parquet(f"{folder}/{name}")
+    if is_folder(spark, f"{folder}/{name}.parquet"):
+        return reader.parquet(f"{folder}/{name}.parquet")
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
