@@ -8,7 +8,7 @@ import pytest
 
 from recweave.llm.licences import BASE_PHRASES, evaluate, find_licences, scan_licences
 from recweave.llm.line_dedup import drop_common_lines
-from recweave.llm.quality_model import document_quality_scores, fit_ranker, score_quality, train_quality_model
+from recweave.llm.quality_model import document_quality_scores, fit_ranker, score_quality, text_features, train_quality_model
 from recweave.llm.quality_rules import quality_rules
 from tests.llm.rows import documents, prose, sample_texts
 
@@ -76,6 +76,16 @@ def test_scores_of_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in scored)
 
 
+def test_every_label_counts(spark):
+    # Invented texts: each label beyond the first 20,000 must move the shares that the model learns.
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('w', id % 7, ' river ', id % 11, if(id % 3 = 0, ' ## !!', ' lamp')) AS text")
+    model = train_quality_model(docs, docs.selectExpr("doc_id", "int(doc_id % 3 <> 0) AS quality"))
+    rows = [text_features(r.text) for r in docs.collect()]
+    expected = fit_ranker(np.array(rows), np.arange(30_000) % 3 != 0)
+    assert np.allclose(model.mean, expected.mean, rtol=1e-9)
+    assert np.allclose(model.weights, expected.weights, rtol=1e-4, atol=1e-6)
+
+
 def test_held_out_accuracy(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     held = document_quality_scores(spark, sf001).where("held_out").join(labels, "doc_id")
