@@ -1,5 +1,8 @@
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from recweave.operators import similarity as V
 from recweave.plans import similarity as P
 from tests.oracle import assert_matches, duck_rows
 
@@ -37,3 +40,21 @@ def test_approximate_neighbours_recall(spark, request, folder_fixture):
         assert len(items) == len(set(items)) == len(truth[probe])
     recall = sum(len(set(got[p]) & truth[p]) / len(truth[p]) for p in truth) / len(truth)
     assert recall >= 0.9
+
+
+def test_many_blocks_meet_without_copies(spark):
+    """Exact lists over many small blocks, with ties, own numbers of results, and vectors stored once."""
+    draw = np.random.default_rng(5)
+    vecs = draw.integers(-2, 3, (60, 4)).astype(float)
+    rows = [(f"i{n:02}", v.tolist(), 1 + n % 5) for n, v in enumerate(vecs)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        asked = spark.createDataFrame(rows, "pid string, vec array<double>, n int")
+        top = V.blocked_top_k(asked, asked.select(F.col("pid").alias("cid"), "vec"), 5, drop_self=True, k_col="n")
+        assert "CartesianProduct" in top._jdf.queryExecution().executedPlan().toString()
+        got = {(r.pid, r["rank"]): (r.cid, r.score) for r in top.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for n, (pid, _, k) in enumerate(rows):
+        best = sorted((-float(vecs[n] @ v), cid) for (cid, _, _), v in zip(rows, vecs) if cid != pid)[:k]
+        assert [got[pid, i + 1] for i in range(k)] == [(cid, -score) for score, cid in best]
