@@ -62,3 +62,25 @@ def test_windows_of_a_long_session_cross_blocks(spark):
         items = [r[1] for r in rows if r[0] == name]
         expected |= {(name, p + 1): (items[max(0, p - 5) : p], items[p]) for p in range(1, len(items))}
     assert got == expected
+
+
+def test_hops_are_found_across_blocks(spark, monkeypatch):
+    from recweave.operators import graph as G
+
+    # Made-up groups: a hub that meets every item, a chain that it does not touch, and a lone item.
+    groups = [(f"h{i}", x) for i in range(30) for x in ("hub", f"i{i:02d}")] + [(f"c{i}", f"n{i + d}") for i in range(6) for d in (0, 1)] + [("one", "lone")]
+    near = {}
+    for g, x in groups:
+        near.setdefault(x, set()).update(y for h, y in groups if h == g and y != x)
+    seeds = ["hub", "i03", "n0", "n3", "lone", "unknown"]
+    expected = set()
+    for seed in seeds:
+        reached, frontier = {seed}, {seed}
+        for hop in (1, 2, 3):
+            frontier = {y for x in frontier for y in near.get(x, ())} - reached
+            reached |= frontier
+            expected |= {(seed, y, hop) for y in frontier}
+    monkeypatch.setattr(G, "REACH_SIDE", (5, 9))
+    members = spark.createDataFrame(groups, "g string, item string")
+    got = [tuple(r) for r in G.multi_hop_neighbors(members, spark.createDataFrame([(s,) for s in seeds], "seed_id string"), 3).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
