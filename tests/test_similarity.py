@@ -58,3 +58,25 @@ def test_many_blocks_meet_without_copies(spark):
     for n, (pid, _, k) in enumerate(rows):
         best = sorted((-float(vecs[n] @ v), cid) for (cid, _, _), v in zip(rows, vecs) if cid != pid)[:k]
         assert [got[pid, i + 1] for i in range(k)] == [(cid, -score) for score, cid in best]
+
+
+def test_listed_pairs_are_multiplied_without_a_vector_for_each(spark):
+    from recweave.operators.similarity import pair_products
+
+    # Made-up vectors and pairs; small batches make several blocks on both sides.
+    probes = [(f"p{i}", [float(i), 1.0]) for i in range(20)] + [("none", None)]
+    cands = [(f"c{i}", [1.0, float(i)]) for i in range(30)]
+    pairs = [(f"p{i}", f"c{j}", i * j) for i in range(20) for j in range(0, 40, i + 1)] + [("none", "c1", 0), ("p1", "c1", 7)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        found = pair_products(
+            spark.createDataFrame(pairs, "pid string, cid string, tag long"),
+            spark.createDataFrame(probes, "pid string, vec array<double>"),
+            spark.createDataFrame(cands, "cid string, vec array<double>"),
+        )
+        got = sorted(map(tuple, found.collect()))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == sorted((p, c, t, float(p[1:]) + float(c[1:])) for p, c, t in pairs if p != "none" and int(c[1:]) < 30)
+    assert "Exchange" not in plan
