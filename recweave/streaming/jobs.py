@@ -41,6 +41,15 @@ def _of_same_days(stored: DataFrame, events: DataFrame) -> DataFrame:
     return stored.where(F.col("day").isin([r.day for r in events.select("day").distinct().collect()]))
 
 
+def _write_by_day(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` with a folder per day.
+
+    Rows are dealt by day first, so a day lies in few tasks. Tasks that each
+    held rows of every day would write a file for every day apiece.
+    """
+    rows.repartitionByRange("day", "interaction_id").write.mode("overwrite").partitionBy("day").parquet(path)
+
+
 def ingest_interactions(stream: DataFrame, table: str, quarantine: str, checkpoint: str) -> None:
     """Append each event once per interaction id to ``table``; events without a time go to ``quarantine``.
 
@@ -60,7 +69,7 @@ def ingest_interactions(stream: DataFrame, table: str, quarantine: str, checkpoi
             stored = _of_same_days(stored, events).select("day", "interaction_id")
             same = events["day"].eqNullSafe(stored["day"]) & events["interaction_id"].eqNullSafe(stored["interaction_id"])
             events = events.join(stored, same, "left_anti").checkpoint(eager=True)
-        events.write.mode("overwrite").partitionBy("day").parquet(f"{table}/batch={batch_id}")
+        _write_by_day(events, f"{table}/batch={batch_id}")
 
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fold).trigger(availableNow=True).start())
 
@@ -101,7 +110,7 @@ def sliding_trend_counts(stream: DataFrame, out: str, checkpoint: str, days: int
             "interaction_count",
         ).write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
         # Written last, by day: later batches look up only the days that they hold.
-        fresh.select("interaction_id", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/ids/batch={batch_id}")
+        _write_by_day(fresh.select("interaction_id", "day"), f"{out}/ids/batch={batch_id}")
 
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fold).trigger(availableNow=True).start())
 
