@@ -80,3 +80,11 @@ def test_listed_pairs_are_multiplied_without_a_vector_for_each(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == sorted((p, c, t, float(p[1:]) + float(c[1:])) for p, c, t in pairs if p != "none" and int(c[1:]) < 30)
     assert "Exchange" not in plan
+
+
+def test_asked_products_come_with_the_highest(spark):
+    # Made-up vectors: every candidate's product with the first probe is its number.
+    cands = spark.createDataFrame([(f"c{i}", [float(i), 1.0]) for i in range(9)], "cid string, vec array<double>")
+    probes = spark.createDataFrame([("p", ["c2", "unknown"], [1.0, 0.0]), ("q", None, [0.0, 1.0])], "pid string, also array<string>, vec array<double>")
+    got = {(r.pid, r.cid, r.score) for r in V.products_and_top_k(probes, cands, 2).collect()}
+    assert got == {("p", "c8", 8.0), ("p", "c7", 7.0), ("p", "c2", 2.0), ("q", "c0", 1.0), ("q", "c1", 1.0)}
